@@ -9,6 +9,8 @@ a bounded preview.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,9 +75,27 @@ def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich.project_enriched(_joined(spark, tables_dir))
 
 
+def _enriched_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The enriched readings, decoded and joined once and stored as Parquet.
+
+    The history plans read their input in several branches (chunk summaries,
+    hand-offs and the row scan); without a cut each branch would re-read and
+    re-decode every feed file.  The rows are written once to a new folder under
+    the shared folder the session names in ``spark.checkpoint.dir`` (which
+    survives lost executors) and read back, so each branch scans only the
+    columns it needs.
+    """
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the whole cluster")
+    path = f"{shared.rstrip('/')}/enriched-{uuid.uuid4().hex}"
+    _enriched(spark, tables_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _arrival_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.arrival_history(
-        _enriched(spark, tables_dir), enrich.ARRIVAL_ORDER, batch_col="batch_id"
+        _enriched_once(spark, tables_dir), enrich.ARRIVAL_ORDER, batch_col="batch_id"
     )
 
 
@@ -337,7 +357,7 @@ def scd2_closed_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scd2_event_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event-order history of every enriched reading."""
-    return history.event_history(_enriched(spark, tables_dir), enrich.ARRIVAL_ORDER).select(*HISTORY_OUTPUT)
+    return history.event_history(_enriched_once(spark, tables_dir), enrich.ARRIVAL_ORDER).select(*HISTORY_OUTPUT)
 
 
 def scd2_changes_only(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -353,7 +373,7 @@ def scd2_changeset(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scd2_upsert_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored history after merging the new readings' changes."""
     stored = read_table(spark, tables_dir, "stored_history")
-    return history.merge_history(stored, _enriched(spark, tables_dir), enrich.ARRIVAL_ORDER)
+    return history.merge_history(stored, _enriched_once(spark, tables_dir), enrich.ARRIVAL_ORDER)
 
 
 # Stored tables ---------------------------------------------------------------

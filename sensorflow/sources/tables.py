@@ -20,11 +20,26 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_files(files: DataFrame, path_col: str = "source_file") -> DataFrame:
+    """Hash-spread whole files over the cluster's cores when the scan has fewer splits.
+
+    Each row is a whole file and decoding it is the costly step.  A table
+    written as a few large row groups scans as a few tasks, which would leave
+    most cores idle; such a scan is spread by file path.  A scan that already
+    has at least one split per core is returned unchanged, so large tables are
+    never shuffled.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= cores:
+        return files
+    return files.repartition(cores, path_col)
+
+
 def landed_reading_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed XML files: ``source_file, feed, modified_at, content``."""
-    return read_table(spark, tables_dir, "reading_files").select(
+    return spread_files(read_table(spark, tables_dir, "reading_files").select(
         F.col("path").alias("source_file"), "feed", "modified_at", "content"
-    )
+    ))
 
 
 def landed_population_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
