@@ -17,7 +17,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from itertools import compress
+from itertools import compress, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,9 @@ from sensorflow.llm.batches import texts_as_bytes
 
 GRAM = 8
 #: Text that is hashed at once, in bytes, and words whose suffixes a task sends at once.
-PIECE_BYTES, FLUSH_WORDS = 1 << 20, 4_000_000
+PIECE_BYTES, FLUSH_WORDS = 1 << 20, 1_000_000
 #: Suffixes of about this many bytes of text go to one group.
-GROUP_TEXT_BYTES = 32 << 20
+GROUP_TEXT_BYTES = 16 << 20
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -164,14 +165,27 @@ def later_leaves(x: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.n
     return row[late], doc[late], start[late]
 
 
-def marks(doc: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
-    """Group -1 rows that carry the starts of repeats, one for each document."""
-    order = np.lexsort((start, doc))
-    doc, start = doc[order], start[order].astype(np.uint32)
-    first = np.flatnonzero(np.diff(doc, prepend=doc[:1] - 1))
-    ends = np.append(first, len(doc)).astype(np.int32) * 4
-    data = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(start)])
-    return pa.RecordBatch.from_arrays([pa.nulls(len(first), pa.int64()), pa.array(doc[first], pa.int64()), data], ["part", "doc_id", "data"])
+def marks(doc: np.ndarray, start: np.ndarray, groups: int) -> pa.RecordBatch:
+    """The starts of repeats, packed by group of documents; such groups have negative numbers."""
+    part = (mixed(doc.astype(np.uint64)) % np.uint64(groups)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    part, doc, start = part[order], doc[order].astype(np.int64), start[order].astype(np.uint32)
+    first = np.flatnonzero(np.diff(part, prepend=-1))
+    data = [doc[s:e].tobytes() + start[s:e].tobytes() for s, e in zip(first, [*first[1:], len(part)], strict=True)]
+    return pa.RecordBatch.from_arrays([pa.array(-1 - part[first]), pa.array(data, pa.binary())], ["part", "data"])
+
+
+def starts_by_document(packs: list[bytes]) -> pa.RecordBatch:
+    """One row for each document with all starts that ``marks`` has packed for it."""
+    sizes = [len(p) // 12 for p in packs]
+    doc = np.concatenate([np.frombuffer(p, np.int64, n) for p, n in zip(packs, sizes, strict=True)])
+    start = np.concatenate([np.frombuffer(p, np.uint32, n, 8 * n) for p, n in zip(packs, sizes, strict=True)])
+    order = np.argsort(doc, kind="stable")
+    doc, start = doc[order], start[order]
+    first = np.flatnonzero(np.concatenate(([True], doc[1:] != doc[:-1])))
+    ends = np.append(first, len(doc)).astype(np.int64) * 4
+    data = pa.Array.from_buffers(pa.large_binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(start)])
+    return pa.RecordBatch.from_arrays([pa.array(doc[first]), data.cast(pa.binary())], ["doc_id", "starts"])
 
 
 FIELDS = {"gram": np.uint64, "doc": np.int64, "start": np.uint32, "n": np.uint32, "check": np.uint32}
@@ -198,7 +212,7 @@ def sent(x: dict[str, np.ndarray], groups: int, crowded: np.ndarray) -> Iterator
     """Suffixes by group; those with an earlier equal in the same task are marked here and stay."""
     late, doc, start = later_leaves(x)
     if len(doc):
-        yield marks(doc, start)
+        yield marks(doc, start, groups)
     keep = np.ones(len(x["check"]), dtype=bool)
     keep[late] = False
     run = np.repeat(np.arange(len(x["gram"])), x["n"])
@@ -217,13 +231,13 @@ def sent(x: dict[str, np.ndarray], groups: int, crowded: np.ndarray) -> Iterator
         a, b = np.searchsorted(part[runs_by], [p, p + 1])
         c, d = np.searchsorted(rows[checks_by], [p, p + 1])
         data = packed({k: v[c:d] if k == "check" else v[a:b] for k, v in y.items()})
-        yield pa.RecordBatch.from_arrays([pa.array([p], pa.int64()), pa.nulls(1, pa.int64()), pa.array([data], pa.binary())], ["part", "doc_id", "data"])
+        yield pa.RecordBatch.from_arrays([pa.array([p], pa.int64()), pa.array([data], pa.binary())], ["part", "data"])
 
 
 def repeat_starts(docs: DataFrame, window: int) -> DataFrame:
-    """``doc_id, data`` with the word numbers (uint32) at which a repeat of ``window`` words begins; a document may have several rows."""
+    """``doc_id, starts`` with the word numbers (uint32) at which a repeat of ``window`` words begins, for documents that have any."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = max(1, -(-total // GROUP_TEXT_BYTES))
+    groups = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // GROUP_TEXT_BYTES))
 
     def suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
         finder, held, n = Suffixes(window), [], 0
@@ -254,28 +268,28 @@ def repeat_starts(docs: DataFrame, window: int) -> DataFrame:
             yield from sent(x, groups, crowded)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, now = [], None
-        for batch in batches:
-            for part, doc, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if part != now and held:
-                    yield from subtree(held)
-                    held = []
-                now = part
-                if part is None:
-                    yield pa.RecordBatch.from_arrays([pa.array([doc], pa.int64()), pa.array([data], pa.binary())], ["doc_id", "data"])
-                else:
-                    held.append(unpacked(data))
-        if held:
-            yield from subtree(held)
+        for part, packs in by_part(batches):
+            if part < 0:
+                yield pa.RecordBatch.from_arrays([pa.array([part] * len(packs), pa.int64()), pa.array(packs, pa.binary())], ["part", "data"])
+            else:
+                _, doc, start = later_leaves(merged([unpacked(p) for p in packs]))
+                if len(doc):
+                    yield marks(doc, start, groups)
+
+    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, packs in by_part(batches):
+            yield starts_by_document(packs)
+
+    packs = rows.mapInArrow(send, "part long, data binary").repartition("part").sortWithinPartitions("part")
+    packs = packs.mapInArrow(search, "part long, data binary").repartition("part").sortWithinPartitions("part")
+    return packs.mapInArrow(gather, "doc_id long, starts binary")
 
-    def subtree(held: list[dict[str, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        _, doc, start = later_leaves(merged(held))
-        if len(doc):
-            yield marks(doc, start).select(["doc_id", "data"])
 
-    packs = rows.mapInArrow(send, "part long, doc_id long, data binary")
-    return (packs.repartition(F.coalesce("part", F.xxhash64("doc_id"))).sortWithinPartitions("part")
-            .mapInArrow(search, "doc_id long, data binary"))
+def by_part(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, list[bytes]]]:
+    """The packs of each group of a sorted partition."""
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+    for part, found in groupby(rows, key=itemgetter(0)):
+        yield part, [data for _, data in found]
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 20) -> DataFrame:
@@ -296,7 +310,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 gone.append(0)
                 if starts:
                     steps = np.zeros(len(words) + window + 1, dtype=np.int32)
-                    at = np.unique(np.frombuffer(b"".join(starts), np.uint32))
+                    at = np.unique(np.frombuffer(starts, np.uint32))
                     at = at[at < len(words)]
                     steps[at] += 1
                     steps[at + window] -= 1
@@ -308,6 +322,5 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                               pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    starts = repeat_starts(rows, window).groupBy("doc_id").agg(F.collect_list("data").alias("starts"))
-    return (rows.join(starts, "doc_id", "left").select("doc_id", "text", "starts")
+    return (rows.join(repeat_starts(rows, window), "doc_id", "left").select("doc_id", "text", "starts")
             .mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string"))
