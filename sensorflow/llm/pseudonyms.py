@@ -17,15 +17,16 @@ from sensorflow.llm.expressions import let
 ROUNDS = 6
 #: Each kind of value: how it is found.  Cards, addresses and dates are checked further.
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}(?!\w)|(?<![\w(])\(\d{3}\) ?\d{3}-\d{4}(?!\w)",
     "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)",
     "date": r"(?<![\w.-])\d{4}-\d{2}-\d{2}(?![\w-])",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
-    "token": r"(?<=(?:token|secret|api_key|password) ?[=:] ?\")[A-Za-z0-9_-]{16,128}(?=\")",
+    "token": r"(?<=\")(?<=(?:token|secret|api_key|password) ?[=:] ?\")[A-Za-z0-9_-]{16,128}(?=\")",
 }
-ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: All but names and tokens begin with one of few characters, which is the quickest to rule out.
+ANY = "|".join([f"(?=[0-9+(])(?:{'|'.join(f'(?:{p})' for k, p in PATTERNS.items() if k not in ('email', 'token'))})", PATTERNS["email"], PATTERNS["token"]])
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 #: The 400 years from this day have 189 * 773 days.
