@@ -15,15 +15,12 @@ from sensorflow.llm.storage import stored
 from sensorflow.llm.training import held_out
 from sensorflow.sources import read_table
 
-#: Texts whose language is less certain than this go.
-LEAST_CERTAIN = 0.5
-
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in a language that the model has learnt and recognises."""
+    """Documents with a language.  Those without a letter go; one in two languages, however uncertain, stays."""
     network = language.trained(docs.where(~held_out(F.col("doc_id"))))
     rows = language.languages(docs, network, lang_col="_lang", score_col="_certain")
-    return rows.where((F.col("_lang") != language.UNKNOWN) & (F.col("_certain") >= LEAST_CERTAIN)).select(*docs.columns)
+    return rows.where(F.col("_lang") != language.UNKNOWN).select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
