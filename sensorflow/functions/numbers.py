@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 # A finite decimal: optional sign, digits with an optional fraction (or a
 # fraction alone), optional exponent, nothing else.
-FINITE_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+FINITE_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_finite_number(text: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # minute and second of one or two digits each.
 DEFAULT_TIME_PATTERN = "y-M-d'T'H:m:s"
 # The accepted shape of such a text: four-digit year, no zone, fraction or spaces.
-DEFAULT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+DEFAULT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 
 _MICROS_PER_DAY = 86_400_000_000
 

@@ -41,8 +41,11 @@ def decode_population(
     is filled only for valid lines.  Other keys are ignored.
     """
     keep = [c for c in lines.columns]
-    parsed = lines.select(
-        *keep, F.explode(F.array(F.try_parse_json(F.col(line_col)))).alias("_doc")
+    # As the first of two elements, a line can't bring more than one value or any text behind it.
+    framed = F.try_parse_json(F.concat(F.lit("["), F.col(line_col), F.lit(',"end"]')))
+    alone = F.try_variant_get("_pair", "$[1]", "string") == "end"
+    parsed = lines.select(*keep, F.explode(F.array(framed)).alias("_pair")).select(
+        *keep, F.when(alone & F.try_variant_get("_pair", "$[2]", "variant").isNull(), F.try_variant_get("_pair", "$[0]", "variant")).alias("_doc")
     )
     doc = F.col("_doc")
     is_object = F.schema_of_variant(doc).startswith("OBJECT")

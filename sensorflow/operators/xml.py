@@ -28,12 +28,21 @@ BAD_TIMESTAMP = "bad_timestamp"
 BAD_NUMBER = "bad_number"
 
 
+# Tags that from_xml would take for known ones, as it ignores case.
+_KNOWN = "data|city|temperature|value|measured_at_ts"
+_OTHER_CASE = rf"(</?)(?!(?:{_KNOWN})[\s/>])(?i:{_KNOWN})(?=[\s/>])"
+
+
+def _exact_names(record: Column) -> Column:
+    """The record with known tags in another case renamed, so that they aren't read as known ones."""
+    return F.when(record.rlike(_OTHER_CASE), F.regexp_replace(record, _OTHER_CASE, "$1other")).otherwise(record)
+
+
 def _single_data_element(record: Column) -> Column:
-    return (
-        record.rlike(r"^\s*<data[\s>]")
-        & record.rlike(r"</data>\s*$")
-        & (F.size(F.split(record, "</data>", -1)) == 2)
-    )
+    """One element named data and no text around it; comments may hold anything."""
+    bare = F.when(F.contains(record, F.lit("<!--")), F.regexp_replace(record, r"(?s)<!--.*?-->", "")).otherwise(record)
+    whole = bare.rlike(r"^\s*<data[\s>]") & bare.rlike(r"</data\s*>\s*\z") & (F.size(F.split(bare, r"</data\s*>", -1)) == 2)
+    return whole | bare.rlike(r"^\s*<data(\s[^<>]*)?/>\s*\z")
 
 
 def extract_xml(records: DataFrame, record_col: str = "record") -> DataFrame:
@@ -50,7 +59,7 @@ def extract_xml(records: DataFrame, record_col: str = "record") -> DataFrame:
     # A generator keeps from_xml evaluated once per row: filters and projections
     # on its fields are not inlined back into repeated parses.
     parsed = records.select(
-        "*", F.explode(F.array(F.from_xml(rec, XML_RECORD_SCHEMA, XML_OPTIONS))).alias("_xml")
+        "*", F.explode(F.array(F.from_xml(_exact_names(rec), XML_RECORD_SCHEMA, XML_OPTIONS))).alias("_xml")
     )
     x = F.col("_xml")
     well_formed = x.isNotNull() & x["_corrupt_record"].isNull() & _single_data_element(rec)

@@ -21,7 +21,7 @@ def typed_scan(spark: SparkSession, path: str) -> DataFrame:
 
 def check(spark: SparkSession, path: str, preview: int = 20) -> DataFrame:
     """Open the fact table under its schema, print a ``preview``-row sample, return its row count."""
-    facts = typed_scan(spark, path)
+    facts = read_fact_table(spark, path, cache=False)
     if preview:
         facts.show(preview, truncate=False)
     return facts.agg(F.count(F.lit(1)).alias("row_count"))
