@@ -37,6 +37,7 @@ from sensorflow.sources.tables import (
     skip_inflight_files,
     union_feeds,
 )
+from sensorflow.streaming import storage
 
 FACT_COLUMNS = ingest.FACT_OUTPUT
 LATEST_COLUMNS = [*ENRICHED_COLUMNS, "source_file", "position"]
@@ -371,9 +372,9 @@ def scd2_changeset(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scd2_upsert_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored history after merging the new readings' changes."""
+    """The stored history after merging the new readings' changes, published as a new version."""
     stored = read_table(spark, tables_dir, "stored_history")
-    return history.merge_history(stored, _enriched_once(spark, tables_dir), enrich.ARRIVAL_ORDER)
+    return storage.published(history.merge_history(stored, _enriched_once(spark, tables_dir), enrich.ARRIVAL_ORDER), "history")
 
 
 # Stored tables ---------------------------------------------------------------
@@ -384,8 +385,8 @@ def warehouse_check(spark: SparkSession, tables_dir: str, preview: int = 20) ->
 
 
 def stored_date_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored fact table with its date recomputed from the reading time."""
-    return warehouse.repair_dates(read_table(spark, tables_dir, "stored_temperatures"))
+    """The stored fact table with its date recomputed from the reading time, published as a new version."""
+    return storage.published(warehouse.repair_dates(read_table(spark, tables_dir, "stored_temperatures")), "stored_temperatures")
 
 
 def latest_from_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,12 +50,12 @@ def list_children(spark: SparkSession, path: str, prefix: str) -> list[str]:
     )
 
 
-def _commit(spark: SparkSession, df: DataFrame, table: str, name: str) -> bool:
+def _commit(spark: SparkSession, df: DataFrame, table: str, name: str, partition_by: str | None = None) -> bool:
     target = f"{table.rstrip('/')}/{name}"
     if exists(spark, target):
         return False
     staging = f"{table.rstrip('/')}/_staging/{name}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(staging)
+    df.write.mode("errorifexists").parquet(staging, partitionBy=partition_by)
     fs, src = _jvm_path(spark, staging)
     _, dst = _jvm_path(spark, target)
     fs.mkdirs(dst.getParent())
@@ -109,9 +109,9 @@ def version_name(version: int) -> str:
     return f"{VERSION_PREFIX}{int(version):0{VERSION_WIDTH}d}"
 
 
-def publish_version(spark: SparkSession, df: DataFrame, table: str, version: int) -> bool:
+def publish_version(spark: SparkSession, df: DataFrame, table: str, version: int, partition_by: str | None = None) -> bool:
     """Write ``df`` as version ``version`` of ``table`` and make it current, once."""
-    return _commit(spark, df, table, version_name(version))
+    return _commit(spark, df, table, version_name(version), partition_by)
 
 
 def current_version(spark: SparkSession, table: str) -> int | None:
@@ -125,3 +125,18 @@ def read_current(spark: SparkSession, table: str, schema: StructType) -> DataFra
     if version is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{table.rstrip('/')}/{version_name(version)}")
+
+
+def published(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+    """``df`` written as the next version of the table ``name`` and read back.
+
+    Tables lie under ``warehouse`` in the shared folder that ``spark.checkpoint.dir`` names.
+    """
+    spark = df.sparkSession
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the whole cluster")
+    table, version = f"{root.rstrip('/')}/warehouse/{name}", 0
+    while not publish_version(spark, df, table, version := max(version, current_version(spark, table) or 0) + 1, partition_by):
+        pass  # another run has taken this number
+    return spark.read.schema(df.schema).parquet(f"{table}/{version_name(version)}").select(*df.columns)
