@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.operators.framing import file_lines
-from sensorflow.sources.tables import XML_FEEDS
+from sensorflow.sources.tables import XML_FEEDS, read_table
 
 # Keep every file of a backfill: by default files a week older than the newest
 # one seen are ignored.
@@ -84,3 +84,15 @@ def population_lines_stream(spark: SparkSession, root: str, folder: str = "landi
     return files.select(
         "source_file", "modified_at", F.posexplode(file_lines(F.col("content"))).alias("line_no", "line")
     ).select("source_file", "line_no", "modified_at", "line")
+
+
+def landing_record_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream of every landed file from the table ``reading_files``, the record of the landing area.
+
+    Columns as in ``watched_files``.  The record has exact landing times and also the files that
+    were still being copied, which a folder listing rounds or hides.
+    """
+    schema = read_table(spark, tables_dir, "reading_files").schema
+    table = f"{tables_dir.rstrip('/')}/{{reading_files}}.parquet"  # a pattern may name one file as well as a folder
+    stream = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE).parquet(table)
+    return stream.select(F.col("path").alias("source_file"), "feed", "modified_at", "content")

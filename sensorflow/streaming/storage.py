@@ -97,6 +97,26 @@ def part_published(spark: SparkSession, table: str, key: int | str) -> bool:
     return exists(spark, f"{table.rstrip('/')}/{part_name(key)}")
 
 
+def claim(spark: SparkSession, checkpoint: str, *tables: str) -> None:
+    """Bind tables to the checkpoint of the query that adds parts to them.
+
+    Parts are named by micro-batch, and a new checkpoint numbers its batches from 0 again: over a
+    table of another one its rows would pass for replays and be dropped.  That raises an error.
+    """
+    owners = list_children(spark, checkpoint, "owner=")
+    if not owners:
+        owners = [f"owner={uuid.uuid4().hex}"]
+        fs, path = _jvm_path(spark, f"{checkpoint.rstrip('/')}/{owners[0]}")
+        fs.mkdirs(path)
+    for table in tables:
+        marks = list_children(spark, table, "_owner=")
+        if not marks and not part_keys(spark, table):
+            fs, path = _jvm_path(spark, f"{table.rstrip('/')}/_{owners[0]}")
+            fs.mkdirs(path)
+        elif marks != [f"_{owners[0]}"]:
+            raise ValueError(f"{table} has parts from another checkpoint than {checkpoint}; give the query a new table or its old checkpoint")
+
+
 def read_parts(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     """All published parts of ``table`` as one DataFrame (empty with ``schema`` if none)."""
     if not list_children(spark, table, PART_PREFIX):
