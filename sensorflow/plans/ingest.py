@@ -73,24 +73,30 @@ def reject_rows(routed: DataFrame, rejected_at=None) -> DataFrame:
     )
 
 
-def temperature_ingest(files: DataFrame, lookup: DataFrame, rejected_at=None) -> Ingested:
+def temperature_ingest(files: DataFrame, lookup: DataFrame, rejected_at=None, keep: bool = False) -> Ingested:
     """Landed XML files to clean fact rows and rejects.
 
     In-flight files are skipped.  Each valid record gives one fact row (repeated
     records and resent files keep their own rows); each invalid one gives one
     reject with its error code.  ``rows`` keeps ``modified_at`` for arrival order.
+    With ``keep`` the decoded records are persisted, for callers that use several of the outputs;
+    such a caller unpersists ``routed``.
     """
     routed = route_files(skip_inflight_files(files))
+    if keep:
+        routed = routed.persist()
     rows = clean_readings(routed.filter(F.col("error").isNull()), lookup)
     return Ingested(routed=routed, rows=rows, rejects=reject_rows(routed, rejected_at))
 
 
-def population_ingest(lines: DataFrame, rejected_at=None) -> Ingested:
+def population_ingest(lines: DataFrame, rejected_at=None, keep: bool = False) -> Ingested:
     """Landed population lines to typed rows with normalised city and country, plus rejects.
 
-    ``lines`` has ``source_file, line_no, modified_at, line``.
+    ``lines`` has ``source_file, line_no, modified_at, line``; ``keep`` as in ``temperature_ingest``.
     """
     decoded = decode_population(lines)
+    if keep:
+        decoded = decoded.persist()
     rows = clean_population(decoded).select(*POPULATION_OUTPUT, "modified_at")
     at = F.current_timestamp() if rejected_at is None else rejected_at
     rejects = decoded.filter(F.col("error").isNotNull()).select(

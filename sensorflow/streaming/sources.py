@@ -86,13 +86,20 @@ def population_lines_stream(spark: SparkSession, root: str, folder: str = "landi
     ).select("source_file", "line_no", "modified_at", "line")
 
 
+def _record_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    table = f"{tables_dir.rstrip('/')}/{{{name}}}.parquet"  # a pattern may name one file as well as a folder
+    return spark.readStream.schema(read_table(spark, tables_dir, name).schema).option("maxFileAge", MAX_FILE_AGE).parquet(table)
+
+
 def landing_record_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream of every landed file from the table ``reading_files``, the record of the landing area.
 
     Columns as in ``watched_files``.  The record has exact landing times and also the files that
     were still being copied, which a folder listing rounds or hides.
     """
-    schema = read_table(spark, tables_dir, "reading_files").schema
-    table = f"{tables_dir.rstrip('/')}/{{reading_files}}.parquet"  # a pattern may name one file as well as a folder
-    stream = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE).parquet(table)
-    return stream.select(F.col("path").alias("source_file"), "feed", "modified_at", "content")
+    return _record_stream(spark, tables_dir, "reading_files").select(F.col("path").alias("source_file"), "feed", "modified_at", "content")
+
+
+def population_record_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream of every landed population line from the table ``population_lines``; columns as in ``population_lines_stream``."""
+    return _record_stream(spark, tables_dir, "population_lines").select(F.col("path").alias("source_file"), "line_no", "modified_at", "line")
