@@ -5,7 +5,7 @@ of near ones.  Then the neighbours of every vector are compared with each other,
 of neighbours are likely neighbours too, and lists keep the nearest, until they hardly change.  A
 vector whose whole list lies above the threshold may have more links than the list holds, so its
 list is enlarged to everything within reach of such links, compared in blocks.  A sample of vectors
-compared with all others tells how many links were found; if too few, the search is widened.
+compared with all others tells which share of their links was found; if too few, the search is widened.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from sensorflow.llm.storage import stored
 NEIGHBOURS, PLANES, BLOCK, ROUNDS = 8, 6, 256, 4
 #: Vectors that are compared with all others to measure recall, and the recall that is enough.
 AUDIT, RECALL = 2000, 0.98
+#: How many times as many neighbours, sets of planes and vectors in a block each search takes.
+WIDTHS = (1, 2, 4, 8, 16)
 
 
 def unit_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -132,18 +134,18 @@ def _nearest(pairs: DataFrame, k: int) -> DataFrame:
     return pairs.repartition("a").sortWithinPartitions("a").mapInArrow(run, "a long, b long, near double, floor double")
 
 
-def _links(nodes: DataFrame, threshold: float, k: int, sets: int) -> DataFrame:
+def _links(nodes: DataFrame, threshold: float, width: int) -> DataFrame:
     """``a, b`` that join all vectors within reach of links at the threshold, as far as the search has found them."""
-    n = nodes.count()
-    bits = max(0, int(np.ceil(np.log2(max(1, n) / BLOCK * 2))))
+    n, k, sets, block = nodes.count(), NEIGHBOURS * width, PLANES * width, BLOCK * width
+    bits = max(0, int(np.ceil(np.log2(max(1, n) / block * 2))))
     cells = stored(_planes(nodes, sets, bits), "cells").select("node", "unit", F.posexplode("cells").alias("planes", "cell"), F.lit(-1.5).alias("floor"))
-    found = [stored(_compared(_in_blocks(cells, ["planes", "cell"], BLOCK), ["planes", "cell"], k, threshold), "near")]
+    found = [stored(_compared(_in_blocks(cells, ["planes", "cell"], block), ["planes", "cell"], k, threshold), "near")]
     graph = stored(_nearest(found[0], k), "graph")
     for _ in range(ROUNDS):
         floors = graph.groupBy(F.col("a").alias("node")).agg(F.max("floor").alias("floor"))
         known = stored(nodes.select("node", "unit").join(floors, "node"), "known")
         both = graph.select(F.col("a").alias("center"), F.col("b").alias("node")).union(graph.select("b", "a")).union(graph.select("a", "a")).distinct()
-        found.append(stored(_compared(_in_blocks(both, ["center"], BLOCK).join(known, "node"), ["center"], k, threshold), "near"))
+        found.append(stored(_compared(_in_blocks(both, ["center"], block).join(known, "node"), ["center"], k, threshold), "near"))
         better = stored(_nearest(graph.select("a", "b", "near").union(found[-1]), k), "graph")
         changed = better.join(graph, ["a", "b"], "left_anti").agg(F.count("*"), F.count_if(F.col("near") >= threshold)).first()
         graph = better
@@ -180,7 +182,12 @@ def _counted(nodes: DataFrame, parts: DataFrame, threshold: float) -> DataFrame:
 
 
 def _recall(nodes: DataFrame, counted: DataFrame, threshold: float) -> float:
-    """The share of the links of a bounded sample of vectors, by a hash of the node, that the search has found."""
+    """The share of their links that the search has found for a bounded sample of vectors, by a hash of the node.
+
+    It is the lower of two means over the sampled vectors that have links.  In one all vectors count
+    alike; in the other a vector counts less the more links it has, so that each group has about
+    the same weight and a large one doesn't hide what is missing in small ones.
+    """
     sample = nodes.orderBy(F.xxhash64("node"), "node").select("node", "unit").limit(AUDIT).collect()
     asked = nodes.sparkSession.sparkContext.broadcast([(r[0], bytes(r[1])) for r in sample])
 
@@ -200,8 +207,9 @@ def _recall(nodes: DataFrame, counted: DataFrame, threshold: float) -> float:
                     yield pa.RecordBatch.from_arrays([pa.array(ids[links > 0]), pa.array(links[links > 0])], ["node", "links"])
 
     true = nodes.select("node", "copies", "unit").mapInArrow(run, "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))
-    all_links, found = true.join(counted, "node", "left").agg(F.sum("links"), F.sum(F.coalesce("others", F.lit(0)))).first()
-    return found / all_links if all_links else 1.0
+    share, weight = F.least(F.lit(1.0), F.coalesce("others", F.lit(0)) / F.col("links")), 1 / (F.col("links") + 1)
+    means = true.join(counted, "node", "left").agg(F.avg(share), F.sum(share * weight) / F.sum(weight)).first()
+    return 1.0 if means[0] is None else min(means)
 
 
 def linked_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", threshold: float = 0.95) -> DataFrame:
@@ -209,19 +217,21 @@ def linked_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "e
 
     Two vectors are linked if their cosine, in double precision, is at least ``threshold``.
     ``component_id`` is the smallest id within reach and ``kept`` marks its row.  Every counted link
-    is exact; the search may miss some, and is widened until it finds ``RECALL`` of a sample's.
+    is exact; the search may miss some, and is widened until it finds ``RECALL`` of a sample's.  If
+    the widest search finds less, an error is raised.
     Equal vectors are compared once.  A vector that is null, empty, zero or holds null or non-finite
     numbers is linked with nothing, nor are vectors of different lengths, nor rows without an id.
     """
     units = stored(unit_vectors(rows, id_col, vector_col), "units")
     nodes = stored(units.where("unit is not null and vec_id is not null").groupBy("unit").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vectors")
-    k, sets = NEIGHBOURS, PLANES
-    while True:
-        parts = stored(connected_components(_links(nodes, threshold, k, sets)), "components")
+    for width in WIDTHS:
+        parts = stored(connected_components(_links(nodes, threshold, width)), "components")
         counted = stored(_counted(nodes, parts, threshold), "counts")
-        if k > 8 * NEIGHBOURS or _recall(nodes, counted, threshold) >= RECALL:
+        recall = _recall(nodes, counted, threshold)
+        if recall >= RECALL:
             break
-        k, sets = 2 * k, 2 * sets
+    else:
+        raise RuntimeError(f"the widest search found only {recall:.3f} of the links of a sample of vectors")
     named = stored(nodes.join(parts, "node", "left").join(counted, "node", "left").select(
         "unit", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("component", "node").alias("component_id")), "named")
     known = F.col("vec_id").isNotNull() & F.col("n_links").isNotNull()

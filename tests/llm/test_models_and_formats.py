@@ -96,3 +96,21 @@ def test_linked_vectors(spark):
     assert all(got[i].n_links <= linked[i].sum() - 1 for i in range(len(x)))
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(len(vectors), len(rows)))
     assert neighbours.linked_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_recall_counts_small_groups_as_much_as_a_dense_one(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    base = rng.normal(size=(51, 32))
+    crowd = base[0] + 0.02 * rng.normal(size=(300, 32))
+    vectors = np.concatenate([crowd, base[1:], base[1:] + 0.05 * rng.normal(size=(50, 32))])
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>")
+    nodes = neighbours.unit_vectors(rows, "vec_id", "embedding").select(F.col("vec_id").alias("node"), F.lit(1).cast("long").alias("copies"), "unit")
+    dense = spark.range(300).select(F.col("id").alias("node"), F.lit(299).cast("long").alias("others"))
+    pairs = spark.range(300, 400).select(F.col("id").alias("node"), F.lit(1).cast("long").alias("others"))
+    assert neighbours._recall(nodes, dense, 0.95) < 0.1
+    assert neighbours._recall(nodes, pairs, 0.95) < 0.3
+    assert neighbours._recall(nodes, dense.union(pairs), 0.95) == 1
+    monkeypatch.setattr(neighbours, "_recall", lambda *_: 0.9)
+    monkeypatch.setattr(neighbours, "WIDTHS", (1,))
+    with pytest.raises(RuntimeError, match="widest search"):
+        neighbours.linked_vectors(rows)
