@@ -70,7 +70,7 @@ def _in_blocks(rows: DataFrame, keys: list[str], size: int) -> DataFrame:
 def _compared(rows: DataFrame, keys: list[str], k: int, threshold: float) -> DataFrame:
     """``a, b, near``: for each vector of a group the ``k`` nearest others that are nearer than its ``floor``.
 
-    Where more than ``k`` lie above the threshold, further pairs join all that such pairs join.
+    Where that leaves out pairs at or above the threshold, further pairs join all that such pairs join.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, [*keys, "part"], 20_000):
@@ -88,7 +88,7 @@ def _compared(rows: DataFrame, keys: list[str], k: int, threshold: float) -> Dat
                 value = np.take_along_axis(near, best, axis=1)
                 i, j = np.nonzero(value > floor[rows_][:, None])
                 found.append((ids[i], ids[best[i, j]], value[i, j]))
-                if ((linked := near >= threshold).sum(1) > k).any():
+                if (linked := near >= threshold).sum() > (value[i, j] >= threshold).sum():
                     i, j = _tree(linked)
                     found.append((ids[i], ids[j], near[i, j]))
             if found:

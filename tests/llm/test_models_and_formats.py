@@ -114,3 +114,10 @@ def test_recall_counts_small_groups_as_much_as_a_dense_one(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "WIDTHS", (1,))
     with pytest.raises(RuntimeError, match="widest search"):
         neighbours.linked_vectors(rows)
+
+
+def test_links_behind_nearer_neighbours_still_join(spark):
+    angles = np.arccos(0.96) * np.arange(3)  # each is linked with the next one only
+    rows = [(1, i, 0, 0.99, np.array([np.cos(a), np.sin(a)]).tobytes()) for i, a in enumerate(angles)]
+    near = neighbours._compared(spark.createDataFrame(rows, "center long, node long, part long, floor double, unit binary"), ["center"], 8, 0.95)
+    assert {tuple(sorted((r.a, r.b))) for r in near.collect()} == {(0, 1), (1, 2)}
