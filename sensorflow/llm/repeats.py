@@ -137,7 +137,7 @@ class Suffixes:
         s = start[first]
         return {"gram": least[s], "doc": ids[doc[s]], "start": (s - (ends - counts)[doc[s]]).astype(np.uint32),
                 "n": np.diff(np.append(first, len(start))).astype(np.uint32),
-                "check": (self.whole.slices(words, start, start + self.window) >> np.uint64(32)).astype(np.uint32)}
+                "check": self.whole.slices(words, start, start + self.window)}
 
 
 def merged(parts: list[dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
@@ -188,7 +188,7 @@ def starts_by_document(packs: list[bytes]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(doc[first]), data.cast(pa.binary())], ["doc_id", "starts"])
 
 
-FIELDS = {"gram": np.uint64, "doc": np.int64, "start": np.uint32, "n": np.uint32, "check": np.uint32}
+FIELDS = {"gram": np.uint64, "doc": np.int64, "start": np.uint32, "n": np.uint32, "check": np.uint64}
 
 
 def packed(x: dict[str, np.ndarray]) -> bytes:

@@ -70,6 +70,13 @@ def test_crowded_prefixes_are_parted_by_all_words():
     assert outcomes[0] == outcomes[1]
 
 
+def test_different_windows_below_a_frequent_prefix_are_no_repeats():
+    line = " ".join(f"w{i}" for i in range(19))
+    texts = [f"{line} {i}".encode() for i in range(300_000)]
+    x = repeats.merged(list(repeats.Suffixes(20).of(np.arange(len(texts)), texts)))
+    assert not len(repeats.later_leaves(x)[0])
+
+
 def test_contamination(spark, texts):
     find = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+").findall
     lower = lambda t: re.sub("[A-Z]", lambda m: m[0].lower(), t or "")
