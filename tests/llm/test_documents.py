@@ -176,6 +176,31 @@ def test_pseudonyms(spark):
     assert pseudonyms.pseudonymised(docs, "other").first().text != new
 
 
+def test_pseudonyms_of_other_spellings(spark):
+    #: Made up for the test; values of a group are one value in several spellings.
+    groups = [["+1 (743) 555-3824", "743-555-3824", "743.555.3824", "743 555 3824", "+17435553824"], ["+49 170 1234 567", "+491701234567"],
+              ["4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111111"], ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000"],
+              ["GB82 WEST 1234 5698 7654 32"], ["1985-04-12", "12.04.1985", "04/12/1985", "1985/04/12", "12-04-1985"], ["25/12/1985"], ["4.2.1985"]]
+    values = [v for g in groups for v in g]
+    secrets = ["token = 'a1b2c3d4e5f6a7b8'", "API_KEY=a1b2c3d4e5f6a7b8", '"password": "a1b2c3d4e5f6a7b8"']
+    same = ["DE88 3704 0044 0532 0130 00", "31.02.1985", "13/13/1985", "token: internationalisation", "1.12.04.1985.1"]
+    docs = spark.createDataFrame([(i, f"On {v}, BANK") for i, v in enumerate([*values, *secrets, *same, "1985-04-12T08:00"])], "doc_id long, text string")
+    got = [r.text[3:-6] for r in pseudonyms.pseudonymised(docs, "key").orderBy("doc_id").collect()]
+    new = dict(zip(values, got, strict=False))
+    shape = lambda t: re.sub("[A-Z]", "A", re.sub("[0-9]", "0", t))
+    for v in values:
+        assert new[v] != v and (shape(new[v]) == shape(v) or v == "4.2.1985"), v
+    for g in groups[:5]:
+        assert len({re.sub("[^0-9A-Z]", "", new[v])[-10:] for v in g}) == 1, g
+    y, m, d = new["1985-04-12"].split("-")
+    assert [new[v] for v in groups[5][1:]] == [f"{d}.{m}.{y}", f"{m}/{d}/{y}", f"{y}/{m}/{d}", f"{d}-{m}-{y}"]
+    for v in (*groups[3], *groups[4]):
+        x = new[v].replace(" ", "")
+        assert x[:2] == v[:2] and int("".join(str(int(c, 36)) for c in x[4:] + x[:4])) % 97 == 1
+    assert not any("a1b2c3d4" in t for t in got[len(values):len(values) + 3])
+    assert got[len(values) + 3:-1] == same and got[-1] == f"{y}-{m}-{d}T08:00"
+
+
 def test_pseudonyms_are_permutations(spark):
     numbers = spark.range(189 * 7).select(pseudonyms.permuted_number(F.col("id"), (189, 7), "k").alias("n"))
     assert sorted(r.n for r in numbers.collect()) == list(range(189 * 7))
