@@ -1,16 +1,16 @@
 """Removing long word sequences that have already occurred in an earlier document or place.
 
-The suffixes of all texts form one tree in principle: a branch that two or more suffixes share for
-``window`` words is a repeat.  The tree is never built whole.  Suffixes are parted by a prefix into
-groups that fit in memory, and each group's subtree is searched on its own:
+Two suffixes of the texts that share their first ``window`` words are a repeat.  No suffix tree is
+built: as the length is fixed, equal hashes of these words tell it.  Suffixes are parted by a prefix
+into groups that fit in memory, and each group is searched on its own:
 
 * The prefix of a suffix ends with the smallest ``GRAM``-word sequence, by hash, among its first
   ``window`` words.  So it is 8 to 20 words long, equal suffixes have equal prefixes, and about seven
   neighbouring suffixes share the sequence that ends it and travel together.
 * A sequence that is followed or preceded by so many different words that its group would be too
   large is extended: its suffixes are parted by all their ``window`` words.
-* In a group, suffixes below the same prefix are compared down to depth ``window``.  Nodes there
-  with several leaves are the repeats; all leaves but the earliest mark their text.
+* In a group, suffixes are sorted by their prefix and a 64-bit hash of their first ``window`` words.
+  Equal ones are the repeats; all but the earliest mark their text.
 """
 
 from __future__ import annotations
