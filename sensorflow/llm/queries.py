@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.llm import chat, contamination, language, mixing, neighbours, pseudonyms, quality, repeats, simhash, token_counts
+from sensorflow.llm import chat, contamination, language, mixing, neighbours, pseudonyms, quality, repeats, secrets, simhash, token_counts, vector_codes
 from sensorflow.llm.storage import stored
 from sensorflow.llm.training import held_out
 from sensorflow.sources import read_table
@@ -92,3 +92,26 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and group of near copies of each document."""
     return simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def compressed_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The code of each embedding, its error, and the error of all embeddings with its label."""
+    rows = read_table(spark, tables_dir, "embeddings").select("vec_id", "label", "embedding")
+    books = vector_codes.trained(rows)
+    coded = vector_codes.with_group_error(stored(vector_codes.with_codes(rows, books), "codes"), "label", total_col="label_error")
+    return coded.select("vec_id", "code", "error", "label_error", F.lit(vector_codes.digest(books)).alias("codebooks_sha256"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and places of the secrets in each document."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = secrets.with_secrets(docs, secrets.trained(secrets.labelled_samples(docs)))
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kind(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select("doc_id", *[of_kind(kind).alias(f"n_{kind}") for kind in secrets.KINDS[:3]],
+                        F.sha2(places(F.filter("secrets", lambda s: s["kind"] != "random")), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans"))
