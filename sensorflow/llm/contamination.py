@@ -16,7 +16,8 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 GRAM = 5
 #: Benchmark fingerprints are broadcast up to this number (of some 200 bytes each).
 BROADCAST_ROWS = 200_000
-SLOTS = 1 << 20
+#: Most slots of the table that tells which grams of a document to look up.
+MOST_SLOTS = 1 << 20
 
 
 def words_of(text: Column) -> Column:
@@ -39,13 +40,25 @@ def _winnowed(keys: Column, window: int, gram: int) -> Column:
     return F.array_distinct(F.transform(count_to(F.size(keys) - (span - 1)), lambda j: F.array_min(F.slice(keys, j, span))))
 
 
-def _known(keys: list[int]) -> Callable[[Column], Column]:
-    """A test that holds for the numbers of all given gram hashes and for few others."""
-    slots = bytearray(SLOTS)
+def _slots(keys: list[int]) -> Column:
+    """A bit for each of a power of two of slots, set where the gram hash of a number in ``keys`` falls.
+
+    There are some 256 slots for each key, so few other hashes meet a set one.  Spark keeps the text of
+    every plan, with all constants, on the driver: hence bits, and no more of them than needed.
+    """
+    size = min(MOST_SLOTS, max(64, 1 << (256 * len(keys)).bit_length()))
+    words = [0] * (size // 64)
     for key in keys:
-        slots[key % SLOTS] = 1
-    table, full = F.lit(bytes(slots)), F.lit(b"\x01")
-    return lambda x: F.substring(table, F.shiftright(x, 32).bitwiseAND(F.lit(SLOTS - 1)).cast("int") + 1, F.lit(1)) == full
+        words[key % size // 64] |= 1 << key % 64
+    return F.split(F.lit(",".join(str(w - (w >> 63 << 64)) for w in words)), ",").cast("array<bigint>")
+
+
+def _known(slots: Column) -> Callable[[Column], Column]:
+    """A test that holds for the numbers of all gram hashes that ``slots`` was made from, and for few others."""
+    def test(x: Column) -> Column:
+        slot = F.shiftright(x, 32).bitwiseAND((F.size(slots) * 64 - 1).cast("long"))
+        return F.getbit(F.get(slots, F.shiftright(slot, 6).cast("int")), slot.bitwiseAND(F.lit(63)).cast("int")) == 1
+    return test
 
 
 def _around(words: Column, keyed: Column, window: int) -> Column:
@@ -85,9 +98,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     grams = [r[0] for r in marks.where(F.col("length") < window).select("gram").distinct().collect()]  # at most GRAM numbers
 
     few = marks.select("key").distinct().limit(BROADCAST_ROWS + 1).collect()
-    known = _known([r[0] for r in few]) if len(few) <= BROADCAST_ROWS else lambda x: F.lit(True)
+    slots = _slots([r[0] for r in few]) if len(few) <= BROADCAST_ROWS else None
 
     def fingerprints(words: Column) -> Column:
+        return let(slots, lambda s: looked_up(words, _known(s))) if slots is not None else looked_up(words, lambda x: F.lit(True))
+
+    def looked_up(words: Column, known: Callable[[Column], Column]) -> Column:
         # Texts without any gram of a benchmark fingerprint, which are most, needn't be winnowed.
         long = let(_keyed(words, gram), lambda keys: F.when(F.exists(keys, known), F.filter(_winnowed(keys, window, gram), known))
                    .otherwise(F.array().cast("array<bigint>")))

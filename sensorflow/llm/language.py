@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -17,10 +16,14 @@ from sensorflow.llm.training import Adam, class_sample
 WINDOW, FILTERS, WIDTHS = 256, 12, (2, 3, 4)
 #: Labelled documents for each language that the network learns from, and training steps of 64 windows.
 PER_LANGUAGE, STEPS = 1000, 1500
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; numerals like ½, ² and Ⅷ aren't."""
+    return any(map(str.isalpha, text))
+
+
 def windows(text: str) -> np.ndarray:
     """The lower-case text's bytes in rows of ``WINDOW``; the last one is filled up with zeros."""
     data = text.lower().encode()
@@ -96,7 +99,7 @@ def trained(rows: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
     sample = class_sample(rows.where(F.col(text_col).rlike(r"\p{L}")), lang_col, id_col, per_language)
     place = F.pmod(F.xxhash64(F.lit(7), id_col), F.greatest(F.lit(1), F.length(text_col) - WINDOW)).cast("int") + 1
     found = sorted(sample.select(id_col, lang_col, F.substring(F.col(text_col), place, F.lit(4 * WINDOW))).collect(), key=lambda r: (r[0], r[2]))
-    found = [r for r in found if LETTER.search(r[2])]
+    found = [r for r in found if has_letter(r[2])]
     if not found:
         return None
     network = ByteNetwork(sorted({r[1] for r in found}))
@@ -122,7 +125,7 @@ def languages(docs: DataFrame, network: ByteNetwork | None, text_col: str = "tex
         net = shared.value
         for batch in batches:
             texts = batch.column(at).to_pylist()
-            known = [i for i, t in enumerate(texts) if net and t and LETTER.search(t)]
+            known = [i for i, t in enumerate(texts) if net and t and has_letter(t)]
             names, scores = np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts))
             held, size = [], 0
             for k, i in enumerate(known):  # several short texts at once, a long one in parts

@@ -8,9 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorflow.llm.expressions import WORD
+from sensorflow.llm.storage import stored
+from sensorflow.operators.enrich import bounded_broadcast
 
 #: A source's documents are dealt over this many slices, whose words are summed before any order is needed.
 SLICES = 1024
+#: Hashes of 63 bits that agree but for so many of the last bits are one slice.
+SLICE_BITS = 51
 
 
 def word_count(text: Column) -> Column:
@@ -70,10 +74,36 @@ def mixed_by_weight(docs: DataFrame, size_col: str = "size", source_col: str = "
     return rows.withColumn("taken", taken.cast("long")).drop("_mark", "_slice", "_running", "_of", "_nr", "_before", "_epochs", "_rest")
 
 
-def repeated_texts(mix: DataFrame, text_col: str = "text", size_col: str = "size") -> DataFrame:
-    """One row for each copy that ``taken`` asks for; a part of a copy has the text's first words, joined by spaces."""
-    copies = F.when(F.col("taken") > 0, F.sequence(F.lit(0), F.floor((F.col("taken") - 1) / F.col(size_col)).cast("int")))
-    rows = mix.withColumn("_copy", F.explode(copies))
-    left = F.col("taken") - F.col("_copy") * F.col(size_col)
-    part = F.array_join(F.slice(F.regexp_extract_all(text_col, F.lit(WORD), F.lit(0)), F.lit(1), left.cast("int")), " ")
-    return rows.withColumn(text_col, F.when(left < F.col(size_col), part).otherwise(F.col(text_col))).drop("_copy")
+def mixed_texts(docs: DataFrame, text_col: str = "text", source_col: str = "source", id_col: str = "doc_id",
+                weights: Sequence[float] = (5, 2, 1), share: float = 1.5, max_epochs: float = 2, seed: int = 42) -> DataFrame:
+    """Every row of ``docs`` as often as the mix takes it, whole and unchanged.
+
+    All documents of a source come as many times as its target allows.  The words that are then
+    missing come from one more copy of some, in a seeded order, which reruns repeat; it ends at the
+    document that brings the source nearest to its target.  Only hashes and sizes are put in order,
+    and only those among which that document lies; the texts stay where they are.  Texts without
+    words, null ones too, are left out.  A null source is a source of its own; repeated rows count as often as they
+    occur and share their place in the order.
+    """
+    mark = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_col, text_col), 1)
+    sizes = docs.select(F.col(source_col).alias("source"), mark.alias("mark"), word_count(F.col(text_col)).alias("size")).where("size > 0")
+    sizes = stored(sizes.groupBy("source", "mark").agg(F.sum("size").alias("size")), "sizes")
+    slice_ = F.shiftright("mark", SLICE_BITS)
+    sums = sizes.groupBy("source", slice_.alias("slice")).agg(F.sum("size").alias("words"))
+    upto = F.sum("words").over(Window.partitionBy("source").orderBy("slice"))
+    plan = source_targets(sums.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, max_epochs)
+    plan = plan.withColumn("epochs", F.floor(F.col("target") / F.col("source_size"))).withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
+    plan = plan.select(F.col("source").alias("of"), "epochs", "rest")
+
+    # The slice in which a source's last copies end, and within it the nearest end of a document.
+    last = sums.withColumn("upto", upto).join(plan, F.col("source").eqNullSafe(F.col("of"))).where("upto >= rest").groupBy("of", "epochs", "rest").agg(
+        F.min(F.struct("slice", (F.col("upto") - F.col("words")).alias("before"))).alias("last")).select("of", "epochs", "rest", "last.*")
+    near = sizes.join(F.broadcast(last), F.col("source").eqNullSafe(F.col("of")) & (slice_ == F.col("slice")))
+    ends = near.select("of", "mark", "rest", (F.col("before") + F.sum("size").over(Window.partitionBy("of").orderBy("mark"))).alias("words"))
+    start = last.select("of", (F.shiftleft("slice", SLICE_BITS) - 1).alias("mark"), "rest", F.col("before").alias("words"))
+    cut = ends.union(start).groupBy("of").agg(F.min_by("mark", F.struct(F.abs(F.col("words") - F.col("rest")), "mark")).alias("cut"))
+    plan = last.select("of", "epochs").join(cut.withColumnRenamed("of", "_cut_of"), F.col("of").eqNullSafe(F.col("_cut_of"))).select(
+        F.col("of").alias("_of"), F.col("epochs").alias("_epochs"), F.col("cut").alias("_cut"))
+    rows = docs.where(F.col(text_col).rlike(WORD)).join(bounded_broadcast(plan), F.col(source_col).eqNullSafe(F.col("_of")))
+    copies = (F.col("_epochs") + (mark <= F.col("_cut")).cast("int")).cast("int")
+    return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).drop("_of", "_epochs", "_cut", "_copy")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -152,10 +153,18 @@ def test_mixing(spark, texts):
         full = {s: 2.0 * size[s] for s in rest if rest[s] > 2 * size[s]}
         want |= full or rest
     assert all(abs(target[s] - want[s]) < 1e-6 and abs(taken[s] - want[s]) <= 1 for s in order)
-    copies = mixing.repeated_texts(mixing.mixed_by_weight(docs))
-    assert copies.agg(F.sum(mixing.word_count(F.col("text")))).first()[0] == sum(taken.values())
     assert mixing.mixed_by_weight(docs.limit(0)).count() == 0
 
+    mix = mixing.mixed_texts(docs)
+    copies = Counter(mix.collect())
+    assert mix.columns == docs.columns and copies == Counter(mixing.mixed_texts(docs.repartition(7)).collect())
+    rows = Counter(docs.where("size > 0").collect())
+    for s in order:
+        largest = max(n * r.size for r, n in rows.items() if r.source == s)  # repeated rows come together
+        assert abs(sum(n * r.size for r, n in copies.items() if r.source == s) - want[s]) <= largest / 2 + 1
+    assert all(n <= 2 * rows[r] for r, n in copies.items())
+    assert mixing.mixed_texts(docs.limit(0)).count() == 0
+
 
 #: Made up for the tests; none belongs to a person.
 PRIVATE = "Call +1 (743) 555-3824, mail jo.doe99@mail.example.com from 10.20.30.255 on 2024-02-29. Card 4111 1111 1111 1111, token = \"0123456789abcdef0123\"."

@@ -25,7 +25,7 @@ def test_language(spark, docs):
     network = language.trained(docs.where(~held_out(F.col("doc_id"))), per_language=150)
     rows = language.languages(docs.where(held_out(F.col("doc_id"))), network).collect()
     assert len(rows) > 100 and np.mean([r.lang == r.lang_pred for r in rows]) > 0.95
-    odd = spark.createDataFrame([(None, None, 1), (1, "", 1), (2, "12 !?", 1), (2, "12 !?", 1), (3, "é", 1), (4, "the of and " * 50_000, 1)], "doc_id long, text string, score int")
+    odd = spark.createDataFrame([(None, None, 1), (1, "", 1), (2, "12 !?", 1), (2, "½ ² ③ Ⅷ", 1), (3, "é", 1), (4, "the of and " * 50_000, 1)], "doc_id long, text string, score int")
     got = language.languages(odd, network).collect()
     assert [r.lang_pred == "und" for r in got] == [True] * 4 + [False] * 2 and all(0 <= r.score <= 1 for r in got)
     assert language.trained(docs.limit(0)) is None and language.languages(odd, None).where("lang_pred != 'und'").count() == 0
