@@ -40,8 +40,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def training_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents as often as the target weights of their sources ask for."""
-    sized = docs.withColumn("_size", mixing.word_count(F.col("text")))
-    return mixing.repeated_texts(mixing.mixed_by_weight(sized, size_col="_size"), size_col="_size").drop("_size")
+    return mixing.mixed_texts(docs)
 
 
 STAGES = [
