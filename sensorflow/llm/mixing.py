@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorflow.llm.expressions import WORD
-from sensorflow.llm.storage import stored
+from sensorflow.llm.storage import discard, stored
 from sensorflow.operators.enrich import bounded_broadcast
 
 #: A source's documents are dealt over this many slices, whose words are summed before any order is needed.
@@ -89,21 +89,24 @@ def mixed_texts(docs: DataFrame, text_col: str = "text", source_col: str = "sour
     sizes = docs.select(F.col(source_col).alias("source"), mark.alias("mark"), word_count(F.col(text_col)).alias("size")).where("size > 0")
     sizes = stored(sizes.groupBy("source", "mark").agg(F.sum("size").alias("size")), "sizes")
     slice_ = F.shiftright("mark", SLICE_BITS)
-    sums = sizes.groupBy("source", slice_.alias("slice")).agg(F.sum("size").alias("words"))
-    upto = F.sum("words").over(Window.partitionBy("source").orderBy("slice"))
-    plan = source_targets(sums.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, max_epochs)
-    plan = plan.withColumn("epochs", F.floor(F.col("target") / F.col("source_size"))).withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
-    plan = plan.select(F.col("source").alias("of"), "epochs", "rest")
+    # From here on tables have a row for each source, or for each of its slices: written, so that plans stay short.
+    sums = stored(sizes.groupBy("source", slice_.alias("slice")).agg(F.sum("size").alias("words")), "slices")
+    targets = source_targets(sums.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, max_epochs)
+    epochs = F.floor(F.col("target") / F.col("source_size"))
+    targets = stored(targets.select(F.col("source").alias("of"), epochs.alias("epochs"), (F.col("target") - epochs * F.col("source_size")).alias("rest")), "targets")
 
     # The slice in which a source's last copies end, and within it the nearest end of a document.
-    last = sums.withColumn("upto", upto).join(plan, F.col("source").eqNullSafe(F.col("of"))).where("upto >= rest").groupBy("of", "epochs", "rest").agg(
-        F.min(F.struct("slice", (F.col("upto") - F.col("words")).alias("before"))).alias("last")).select("of", "epochs", "rest", "last.*")
-    near = sizes.join(F.broadcast(last), F.col("source").eqNullSafe(F.col("of")) & (slice_ == F.col("slice")))
-    ends = near.select("of", "mark", "rest", (F.col("before") + F.sum("size").over(Window.partitionBy("of").orderBy("mark"))).alias("words"))
-    start = last.select("of", (F.shiftleft("slice", SLICE_BITS) - 1).alias("mark"), "rest", F.col("before").alias("words"))
-    cut = ends.union(start).groupBy("of").agg(F.min_by("mark", F.struct(F.abs(F.col("words") - F.col("rest")), "mark")).alias("cut"))
-    plan = last.select("of", "epochs").join(cut.withColumnRenamed("of", "_cut_of"), F.col("of").eqNullSafe(F.col("_cut_of"))).select(
-        F.col("of").alias("_of"), F.col("epochs").alias("_epochs"), F.col("cut").alias("_cut"))
+    upto = F.sum("words").over(Window.partitionBy("source").orderBy("slice"))
+    last = sums.withColumn("upto", upto).join(targets, F.col("source").eqNullSafe(F.col("of"))).where("upto >= rest").groupBy("of", "epochs", "rest").agg(
+        F.min(F.struct("slice", (F.col("upto") - F.col("words")).alias("before"))).alias("last"))
+    last = stored(last.select("of", "epochs", "rest", "last.*"), "last_slices")
+    near = sizes.join(bounded_broadcast(last), F.col("source").eqNullSafe(F.col("of")) & (slice_ == F.col("slice")))
+    ends = near.select("of", "epochs", "mark", "rest", (F.col("before") + F.sum("size").over(Window.partitionBy("of").orderBy("mark"))).alias("words"))
+    start = last.select("of", "epochs", (F.shiftleft("slice", SLICE_BITS) - 1).alias("mark"), "rest", F.col("before").alias("words"))
+    cut = F.min_by("mark", F.struct(F.abs(F.col("words") - F.col("rest")), "mark"))
+    plan = stored(ends.union(start).groupBy(F.col("of").alias("_of"), F.col("epochs").alias("_epochs")).agg(cut.alias("_cut")), "plan")
+    for done in (sizes, sums, targets, last):
+        discard(done)
     rows = docs.where(F.col(text_col).rlike(WORD)).join(bounded_broadcast(plan), F.col(source_col).eqNullSafe(F.col("_of")))
     copies = (F.col("_epochs") + (mark <= F.col("_cut")).cast("int")).cast("int")
     return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).drop("_of", "_epochs", "_cut", "_copy")
