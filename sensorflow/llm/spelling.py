@@ -2,7 +2,7 @@
 
 Two words are one edit apart if the beginning and the end that they share reach the longer word's
 length less one.  Such a pair also shares the longer word's first half or last half, so only words
-with a common half are compared: as rows of character numbers, block against block.
+with a common half are compared: as rows of character numbers, many pairs at once.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorflow.llm.batches import whole_groups
+from sensorflow.llm.batches import group_starts, whole_groups
 from sensorflow.llm.expressions import lower_ascii
 from sensorflow.llm.storage import discard, stored
 
@@ -22,8 +22,10 @@ from sensorflow.llm.storage import discard, stored
 LETTERS = "a-zÀ-ÿ"
 #: Words of one half that a task compares at most; larger groups are dealt over several tasks.
 GROUP = 4096
-#: Character pairs that one comparison of two blocks holds at most, and words in a block.
-CELLS, BLOCK = 1 << 20, 128
+#: Columns of a group: all words in it share one half, and are compared by one task.
+GROUP_KEYS = ["longer", "half", "tile"]
+#: Characters that are compared at once.
+CELLS = 1 << 20
 
 
 def words_of(docs: DataFrame, text_col: str = "text", least_length: int = 5) -> DataFrame:
@@ -44,52 +46,40 @@ def _halves(word: Column) -> Column:
     return F.array(*one(n), *one(n + 1))
 
 
-def _padded(words: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The words' code points in rows, once from the left and once from the right; the rest is filled up with zeros."""
-    left = np.zeros((len(words), width), dtype=np.uint32)
-    right = np.zeros_like(left)
-    for i, word in enumerate(words):
-        points = np.frombuffer(word.encode("utf-32-le"), dtype=np.uint32)
-        left[i, :len(points)] = points
-        right[i, :len(points)] = points[::-1]
-    return left, right
-
-
-def _shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each row of ``a`` and each of ``b``, how many characters they have in common before the first difference."""
-    return np.logical_and.accumulate((a[:, None] == b[None]) & (a != 0)[:, None], axis=2).sum(2)
+def _padded(words: list[str], width: int) -> np.ndarray:
+    """The words' code points in rows of ``width``, filled up with zeros."""
+    return np.array(words, dtype=f"<U{width}").view(np.uint32).reshape(len(words), width)
 
 
 def _pairs(groups: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Row numbers of all words one edit apart, each pair once, from whole groups sorted by the longer length."""
-    longer, side, half, block, tile = (groups.column(c).to_numpy() for c in ("longer", "side", "half", "block", "tile"))
-    new = np.ones(len(half), dtype=bool)
-    new[1:] = (half[1:] != half[:-1]) | (tile[1:] != tile[:-1]) | (longer[1:] != longer[:-1])
-    group = np.cumsum(new)
+    longer, side, block = (groups.column(c).to_numpy() for c in ("longer", "side", "block"))
     words = groups.column("word").to_pylist()
     length = np.array([len(w) for w in words])
     crossing = groups.column("crossing").to_numpy(zero_copy_only=False)
+    starts = np.append(group_starts(groups, GROUP_KEYS), len(words))
+    # Each row is compared with the later ones of its group; ``upto`` numbers these comparisons.
+    end = np.repeat(starts[1:], np.diff(starts))
+    upto = np.cumsum(end - np.arange(len(words)) - 1)
     for width in np.unique(longer):
         low, high = np.searchsorted(longer, [width, width + 1])
-        step = int(max(1, min(BLOCK, (CELLS // width) ** 0.5)))
-        for i in range(low, high, step):
-            a = slice(i, min(i + step, high))
-            left, right = _padded(words[a], width)
-            for j in range(i, high, step):
-                b = slice(j, min(j + step, high))
-                if group[j] > group[a.stop - 1]:
-                    break
-                left_b, right_b = (left, right) if i == j else _padded(words[b], width)
-                start = _shared(left, left_b)
-                near = (start + _shared(right, right_b) >= width - 1) & (group[a, None] == group[None, b])
-                near &= np.maximum(length[a, None], length[None, b]) == width
-                # A pair that shares both halves counts where it shares the first one.
-                near &= (start >= width // 2) == (side[a, None] == 0)
-                near &= ~crossing[a, None] | (block[a, None] != block[None, b])
-                if i == j:
-                    near &= np.arange(a.stop - i)[:, None] < np.arange(a.stop - i)
-                x, y = np.nonzero(near)
-                yield x + i, y + j
+        last, step = upto[high - 1], max(1, CELLS // width)
+        for number in range(upto[low - 1] if low else 0, last, step):
+            numbers = np.arange(number, min(number + step, last))
+            a = np.searchsorted(upto, numbers, side="right")
+            b = end[a] - upto[a] + numbers
+            wanted = (np.maximum(length[a], length[b]) == width) & (~crossing[a] | (block[a] != block[b]))
+            a, b = a[wanted], b[wanted]
+            if not len(a):
+                continue
+            some = words[a[0]:b.max() + 1]
+            left, right = _padded(some, width), _padded([w[::-1] for w in some], width)
+            x, y = a - a[0], b - a[0]
+            beginning = (left[x] != left[y]).argmax(1)
+            near = beginning + (right[x] != right[y]).argmax(1) >= width - 1
+            # A pair that shares both halves counts where it shares the first one.
+            near &= (beginning >= width // 2) == (side[a] == 0)
+            yield a[near], b[near]
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -109,14 +99,14 @@ def near_words(words: DataFrame) -> DataFrame:
         (F.least("block", "other").cast("long") * F.col("blocks") + F.greatest("block", "other")).alias("tile"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for groups in whole_groups(batches, ["longer", "half", "tile"]):
+        for groups in whole_groups(batches, GROUP_KEYS):
             word, n = groups.column("word").combine_chunks(), groups.column("n").combine_chunks()
             for x, y in _pairs(groups):
                 if len(x):
                     x, y = pa.array(np.concatenate([x, y])), pa.array(np.concatenate([y, x]))
                     yield pa.RecordBatch.from_arrays([word.take(x), word.take(y), n.take(y)], names=["word", "near", "near_n"])
 
-    return rows.repartition("longer", "half", "tile").sortWithinPartitions("longer", "half", "tile").mapInArrow(run, "word string, near string, near_n long")
+    return rows.repartition(*GROUP_KEYS).sortWithinPartitions(*GROUP_KEYS).mapInArrow(run, "word string, near string, near_n long")
 
 
 def variants(occurrences: DataFrame, word_col: str = "word", least_length: int = 5, least_count: int = 3, times: int = 2) -> DataFrame:

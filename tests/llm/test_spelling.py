@@ -22,7 +22,7 @@ def one_edit(a: str, b: str) -> bool:
 def test_variants(spark, monkeypatch, group):
     """With a small ``group``, most words share a half with too many others for one task."""
     monkeypatch.setattr(spelling, "GROUP", group)
-    monkeypatch.setattr(spelling, "BLOCK", 7)
+    monkeypatch.setattr(spelling, "CELLS", 700)
     rng = random.Random(5)
     words = ["".join(rng.choice("abé") for _ in range(rng.randrange(4, 9))) for _ in range(260)] + ["aaaaa", "aaaaaa", "aaaaaaa", "y" * 3000, "y" * 3001]
     used = [w for w in words for _ in range(rng.choice([1, 3, 4, 7, 20, 50]))] + [None]
