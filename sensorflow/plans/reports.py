@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorflow.functions import batch_id, utc_date_text
-from sensorflow.operators import history
 from sensorflow.plans import ingest
 from sensorflow.schemas import FACT_COLUMNS
 from sensorflow.sources.tables import is_finished_xml, landed_population_lines, landed_reading_files, read_table, skip_inflight_files
@@ -20,16 +19,6 @@ def _facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.temperature_ingest(landed_reading_files(spark, tables_dir), read_table(spark, tables_dir, "city_countries")).rows
 
 
-def population_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Type-2 history of the population of each city, in the order in which the lines landed.
-
-    The history is written as a new version of its table, whose open rows are the state to go on from.
-    """
-    rows = ingest.population_ingest(landed_population_lines(spark, tables_dir)).rows
-    versions = history.arrival_history(rows, POPULATION_ARRIVAL, time_col="updated_at_ts")
-    return storage.published(versions.select("city", "country", "population_M", "active_from", "active_to", "active_flag", "source_file", "line_no"), "population_history")
-
-
 def city_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings per country, city and day with minimum, mean and maximum in both units; replayed copies count once."""
     rows = read_table(spark, tables_dir, "stored_temperatures").distinct().withColumn("date", utc_date_text(F.col("measured_at_ts")))

@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sensorflow.operators.framing import file_lines
 from sensorflow.sources.tables import XML_FEEDS, read_table
+from sensorflow.streaming.storage import PART_PREFIX
 
 # Keep every file of a backfill: by default files a week older than the newest
 # one seen are ignored.
@@ -103,3 +105,8 @@ def landing_record_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def population_record_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream of every landed population line from the table ``population_lines``; columns as in ``population_lines_stream``."""
     return _record_stream(spark, tables_dir, "population_lines").select(F.col("path").alias("source_file"), "line_no", "modified_at", "line")
+
+
+def part_stream(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """Stream of the rows that are added to a table of parts, which need not have any yet."""
+    return spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE).parquet(f"{table.rstrip('/')}/{PART_PREFIX}*")

@@ -80,7 +80,7 @@ def part_keys(spark: SparkSession, table: str) -> list[str]:
 
 
 def publish_part(spark: SparkSession, df: DataFrame, table: str, key: int | str,
-                 skip_empty: bool = True) -> bool:
+                 skip_empty: bool = True, partition_by: str | None = None) -> bool:
     """Add ``df`` to ``table`` as the part ``key``, once.  Returns whether it was written.
 
     An existing part is kept as it is (a replay), and an empty ``df`` writes
@@ -90,7 +90,7 @@ def publish_part(spark: SparkSession, df: DataFrame, table: str, key: int | str,
         return False
     if skip_empty and df.isEmpty():
         return False
-    return _commit(spark, df, table, part_name(key))
+    return _commit(spark, df, table, part_name(key), partition_by)
 
 
 def part_published(spark: SparkSession, table: str, key: int | str) -> bool:

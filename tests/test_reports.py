@@ -10,6 +10,7 @@ import pytest
 from sensorflow.operators.history import merge_history
 from sensorflow.plans import jobs, reports
 from sensorflow.sources.tables import read_table
+from sensorflow.streaming import landing
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -41,7 +42,7 @@ def test_population_history(spark, tables, people):
             if last:
                 last[4] = r.updated_at_ts
             opened[r.city] = row
-    got = reports.population_history(spark, tables).collect()
+    got = landing.population_history(spark, tables).collect()
     assert Counter((r.city, r.country, r.population_M, r.active_from, r.active_to, r.source_file, r.line_no) for r in got) == Counter(map(tuple, want))
     assert all(r.active_flag == (r.active_to is None) for r in got)
 
