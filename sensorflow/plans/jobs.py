@@ -37,7 +37,7 @@ from sensorflow.sources.tables import (
     skip_inflight_files,
     union_feeds,
 )
-from sensorflow.streaming import storage
+from sensorflow.streaming import buckets, storage
 
 FACT_COLUMNS = ingest.FACT_OUTPUT
 LATEST_COLUMNS = [*ENRICHED_COLUMNS, "source_file", "position"]
@@ -371,10 +371,18 @@ def scd2_changeset(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.changeset(_arrival_history(spark, tables_dir)).select("batch_id", *HISTORY_OUTPUT)
 
 
-def scd2_upsert_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored history after merging the new readings' changes, published as a new version."""
+def scd2_upsert_sink(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """The stored history after merging the new readings' changes into the cities that have any.
+
+    ``table`` is kept in buckets of cities, of which only those with new readings are written anew;
+    it starts as ``stored_history``.  Without one, a new table is made in the shared folder.
+    """
+    table = table or f"{storage.warehouse(spark)}/history-{uuid.uuid4().hex}"
     stored = read_table(spark, tables_dir, "stored_history")
-    return storage.published(history.merge_history(stored, _enriched_once(spark, tables_dir), enrich.ARRIVAL_ORDER), "history")
+    buckets.create(stored, table, "city")
+    buckets.merge(table, _enriched_once(spark, tables_dir), stored.schema, "city", history.STORED_ID,
+                  lambda rows, new: history.merge_history(rows, new, enrich.ARRIVAL_ORDER))
+    return buckets.read(spark, table, stored.schema).select(*history.STORED_HISTORY_OUTPUT)
 
 
 # Stored tables ---------------------------------------------------------------

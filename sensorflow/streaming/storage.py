@@ -147,16 +147,18 @@ def read_current(spark: SparkSession, table: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(f"{table.rstrip('/')}/{version_name(version)}")
 
 
-def published(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
-    """``df`` written as the next version of the table ``name`` and read back.
-
-    Tables lie under ``warehouse`` in the shared folder that ``spark.checkpoint.dir`` names.
-    """
-    spark = df.sparkSession
+def warehouse(spark: SparkSession) -> str:
+    """Folder for tables in the shared folder that ``spark.checkpoint.dir`` names."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError("set spark.checkpoint.dir to a folder shared by the whole cluster")
-    table, version = f"{root.rstrip('/')}/warehouse/{name}", 0
+    return f"{root.rstrip('/')}/warehouse"
+
+
+def published(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+    """``df`` written as the next version of the table ``name`` in the warehouse folder and read back."""
+    spark = df.sparkSession
+    table, version = f"{warehouse(spark)}/{name}", 0
     while not publish_version(spark, df, table, version := max(version, current_version(spark, table) or 0) + 1, partition_by):
         pass  # another run has taken this number
     return spark.read.schema(df.schema).parquet(f"{table}/{version_name(version)}").select(*df.columns)

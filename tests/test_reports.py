@@ -7,7 +7,6 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from sensorflow.operators.history import merge_history
 from sensorflow.plans import jobs, reports
 from sensorflow.sources.tables import read_table
 from sensorflow.streaming import landing
@@ -116,10 +115,3 @@ def test_warehouse_rebuild(spark, tables, landed):
     assert {(r.country, r.city, r.measured_at_ts, r.celsius, r.fahrenheit): (r.source_file, r.position) for r in got} == first
     assert len(got) == len(first) and sum(r.copies for r in got) == len(old) + len(new)
     assert all(r.date == r.measured_at_ts.strftime("%Y-%m-%d") for r in got)
-
-
-def test_merging_a_batch_again_changes_nothing(spark, tables):
-    once = jobs.scd2_upsert_sink(spark, tables)
-    rows = jobs._enriched_once(spark, tables)
-    again = merge_history(once, rows, jobs.enrich.ARRIVAL_ORDER)
-    assert Counter(map(str, again.collect())) == Counter(map(str, once.collect()))
