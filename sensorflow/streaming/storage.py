@@ -125,6 +125,12 @@ def read_parts(spark: SparkSession, table: str, schema: StructType) -> DataFrame
     return df.select(*schema.fieldNames())
 
 
+def read_newest_part(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """The part of ``table`` with the greatest key (empty with ``schema`` if there is none)."""
+    keys = part_keys(spark, table)
+    return spark.read.schema(schema).parquet(f"{table.rstrip('/')}/{PART_PREFIX}{keys[-1]}") if keys else spark.createDataFrame([], schema)
+
+
 def version_name(version: int) -> str:
     return f"{VERSION_PREFIX}{int(version):0{VERSION_WIDTH}d}"
 
