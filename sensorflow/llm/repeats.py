@@ -22,6 +22,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +33,8 @@ GRAM = 8
 PIECE_BYTES, FLUSH_WORDS = 1 << 20, 1_000_000
 #: Suffixes of about this many bytes of text go to one group.
 GROUP_TEXT_BYTES = 16 << 20
+#: Text below one run of suffixes, in bytes; the most sequences that are extended; and of how many rare ones one is counted for all.
+RUN_TEXT_BYTES, MOST_CROWDED, COUNTED = 40, 1 << 20, 64
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -217,7 +220,10 @@ def sent(x: dict[str, np.ndarray], groups: int, crowded: np.ndarray) -> Iterator
     keep[late] = False
     run = np.repeat(np.arange(len(x["gram"])), x["n"])
     within = np.arange(len(run)) - (np.cumsum(x["n"].astype(np.int64)) - x["n"])[run]
-    alone = np.isin(x["gram"], crowded)[run]  # parted by all their words
+    alone = np.zeros(len(run), dtype=bool)  # parted by all their words
+    if len(crowded):
+        place = np.minimum(np.searchsorted(crowded, x["gram"]), len(crowded) - 1)
+        alone = (crowded[place] == x["gram"])[run]
     head = keep & (np.diff(run, prepend=-1).astype(bool) | ~np.concatenate(([False], keep[:-1])) | alone)
     first, check = np.flatnonzero(head), x["check"][keep]
     n = np.diff(np.append(np.cumsum(keep)[first] - 1, len(check)))
@@ -234,38 +240,57 @@ def sent(x: dict[str, np.ndarray], groups: int, crowded: np.ndarray) -> Iterator
         yield pa.RecordBatch.from_arrays([pa.array([p], pa.int64()), pa.array([data], pa.binary())], ["part", "data"])
 
 
-def repeat_starts(docs: DataFrame, window: int) -> DataFrame:
-    """``doc_id, starts`` with the word numbers (uint32) at which a repeat of ``window`` words begins, for documents that have any."""
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // GROUP_TEXT_BYTES))
+def suffix_chunks(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[dict[str, np.ndarray]]:
+    """The suffixes of a task's documents, about ``FLUSH_WORDS`` at once."""
+    finder, held, n = Suffixes(window), [], 0
+    for batch in batches:
+        for part in finder.of(batch.column(0).to_numpy(), texts_as_bytes(batch.column(1))):
+            held.append(part)
+            n += len(part["check"])
+            if n >= FLUSH_WORDS:
+                yield merged(held)
+                held, n = [], 0
+    if held:
+        yield merged(held)
 
-    def suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
-        finder, held, n = Suffixes(window), [], 0
-        for batch in batches:
-            for part in finder.of(batch.column(0).to_numpy(), texts_as_bytes(batch.column(1))):
-                held.append(part)
-                n += len(part["check"])
-                if n >= FLUSH_WORDS:
-                    yield merged(held)
-                    held, n = [], 0
-        if held:
-            yield merged(held)
 
+def crowded_sequences(rows: DataFrame, window: int, limit: int) -> np.ndarray:
+    """Sorted hashes of the sequences that end the prefix of about ``limit`` runs of suffixes or more.
+
+    However the runs of a sequence are spread over tasks, it is found: a chunk sends its count n
+    always if n is at least ``COUNTED``, else with a chance of n to ``COUNTED``, as that number, so sums
+    come out right on average.  They only decide how suffixes are dealt, never what is a repeat.
+    """
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for x in suffixes(batches):
+        for i, x in enumerate(suffix_chunks(batches, window)):
             gram, n = np.unique(x["gram"], return_counts=True)
-            often = n * 1000 >= len(x["gram"])  # at most 1,000 for each table
-            yield pa.RecordBatch.from_arrays([pa.array(gram[often].view(np.int64)), pa.array(n[often])], ["gram", "n"])
+            chance = mixed(gram ^ mixed(np.array([TaskContext.get().partitionId() << 32 | i + 1], dtype=np.uint64)))
+            sent = (chance >> np.uint64(32)) % np.uint64(COUNTED) < n.astype(np.uint64)
+            yield pa.RecordBatch.from_arrays([pa.array(gram[sent].view(np.int64)), pa.array(np.maximum(n[sent], COUNTED))], ["gram", "n"])
 
-    # A sequence is extended if it alone would fill a quarter of a group, so there are at most four for each group.
-    limit = GROUP_TEXT_BYTES // 4 // 40
-    rows = docs.where("doc_id is not null").select("doc_id", "text")
     found = rows.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= limit)
-    crowded = np.array([r.gram for r in found.collect()], dtype=np.int64).view(np.uint64)
+    return np.sort(np.array([r.gram for r in found.select("gram").collect()], dtype=np.int64).view(np.uint64))
+
+
+def dealt(packs: DataFrame) -> DataFrame:
+    """Packs by group, with as many groups in each partition."""
+    n = int(packs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return packs.repartitionById(n, F.pmod("part", F.lit(n)).cast("int")).sortWithinPartitions("part")
+
+
+def repeat_starts(docs: DataFrame, window: int) -> DataFrame:
+    """``doc_id, starts`` with the word numbers (uint32) at which a repeat of ``window`` words begins, for documents that have any."""
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // GROUP_TEXT_BYTES))
+    rows = docs.where("doc_id is not null").select("doc_id", "text")
+    # A sequence is extended if it alone would fill a quarter of a group.  On tables of over 4 TB this
+    # share grows with the table, so that the list of such sequences stays small.
+    limit = max(GROUP_TEXT_BYTES // 4, total // MOST_CROWDED) // RUN_TEXT_BYTES
+    crowded = docs.sparkSession.sparkContext.broadcast(crowded_sequences(rows, window, limit))
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for x in suffixes(batches):
-            yield from sent(x, groups, crowded)
+        for x in suffix_chunks(batches, window):
+            yield from sent(x, groups, crowded.value)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, packs in by_part(batches):
@@ -280,8 +305,8 @@ def repeat_starts(docs: DataFrame, window: int) -> DataFrame:
         for _, packs in by_part(batches):
             yield starts_by_document(packs)
 
-    packs = rows.mapInArrow(send, "part long, data binary").repartition("part").sortWithinPartitions("part")
-    packs = packs.mapInArrow(search, "part long, data binary").repartition("part").sortWithinPartitions("part")
+    packs = dealt(rows.mapInArrow(send, "part long, data binary"))
+    packs = dealt(packs.mapInArrow(search, "part long, data binary"))
     return packs.mapInArrow(gather, "doc_id long, starts binary")
 
 

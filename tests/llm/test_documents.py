@@ -38,7 +38,9 @@ def texts():
     return [*found, found[9], found[9] + " more", "y" * 300_000]
 
 
-def test_repeats(spark, texts, monkeypatch):
+@pytest.mark.parametrize("group_bytes", [repeats.GROUP_TEXT_BYTES, 2000])
+def test_repeats(spark, texts, monkeypatch, group_bytes):
+    monkeypatch.setattr(repeats, "GROUP_TEXT_BYTES", group_bytes)
     monkeypatch.setattr(repeats, "FLUSH_WORDS", 300)
     monkeypatch.setattr(repeats, "PIECE_BYTES", 500)
     docs = rows_of(spark, texts, [(7, texts[7], "a", "", ""), (None, texts[9], None, None, None)])
@@ -71,6 +73,16 @@ def test_crowded_prefixes_are_parted_by_all_words():
     assert outcomes[0] == outcomes[1]
 
 
+def test_a_line_in_every_text_is_crowded_however_long_the_texts_are(spark):
+    """It makes up less than a thousandth of each task's sequences."""
+    line = ", ".join(f"'line{i}'" for i in range(20))
+    varied = "concat_ws(' ', transform(sequence(1, 4000), i -> hex(hash(id, i, {}))))"
+    docs = spark.range(0, 320, 1, 16).selectExpr("id doc_id", f"concat_ws(' ', {varied.format(1)}, {line}, {varied.format(2)}) text")
+    found = repeats.crowded_sequences(docs, 20, 150)
+    inner = next(repeats.Suffixes(20).of(np.arange(1), [" ".join(f"line{i}" for i in range(20)).encode()]))["gram"]
+    assert inner[0] in found and len(found) < 20
+
+
 def test_different_windows_below_a_frequent_prefix_are_no_repeats():
     line = " ".join(f"w{i}" for i in range(19))
     texts = [f"{line} {i}".encode() for i in range(300_000)]
