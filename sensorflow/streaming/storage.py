@@ -153,6 +153,13 @@ def read_current(spark: SparkSession, table: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(f"{table.rstrip('/')}/{version_name(version)}")
 
 
+def read_versions(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """The rows of all versions of ``table``; ``schema`` may have the number of the ``version``."""
+    if not list_children(spark, table, VERSION_PREFIX):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", table).parquet(f"{table.rstrip('/')}/{VERSION_PREFIX}*")
+
+
 def warehouse(spark: SparkSession) -> str:
     """Folder for tables in the shared folder that ``spark.checkpoint.dir`` names."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
