@@ -15,12 +15,23 @@ from sensorflow.llm.storage import stored
 from sensorflow.llm.training import held_out
 from sensorflow.sources import read_table
 
+#: From this probability on, a text that seems to be in no language is rejected.
+CERTAIN = 0.8
+
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with a language.  Those without a letter go; one in two languages, however uncertain, stays."""
-    network = language.trained(docs.where(~held_out(F.col("doc_id"))))
-    rows = language.languages(docs, network, lang_col="_lang", score_col="_certain")
-    return rows.where(F.col("_lang") != language.UNKNOWN).select(*docs.columns)
+    """Documents in some language, or in several.
+
+    Null texts and those without a letter go, and so do texts that the network takes for letters in
+    random order.  Texts of which it isn't certain stay, such as very short ones.  If no document
+    names its language, there is nothing to learn from, and every text with a letter stays.
+    """
+    network = language.trained(docs.where(~held_out(F.col("doc_id"))), reject=True)
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    rows = language.languages(docs, network, lang_col="_lang", score_col="_score")
+    rejected = (F.col("_lang") == language.UNKNOWN) | ((F.col("_lang") == language.NO_LANGUAGE) & (F.col("_score") >= CERTAIN))
+    return rows.where(~rejected).select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

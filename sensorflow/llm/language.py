@@ -17,6 +17,8 @@ WINDOW, FILTERS, WIDTHS = 256, 12, (2, 3, 4)
 #: Labelled documents for each language that the network learns from, and training steps of 64 windows.
 PER_LANGUAGE, STEPS = 1000, 1500
 UNKNOWN = "und"
+#: What a network answers for text that is no language, if it has learnt to.  Both are codes of ISO 639.
+NO_LANGUAGE = "zxx"
 
 
 def has_letter(text: str) -> bool:
@@ -24,6 +26,13 @@ def has_letter(text: str) -> bool:
     return any(map(str.isalpha, text))
 
 
+def scrambled(text: str, rng: np.random.Generator) -> str:
+    """The text with its letters in random order; spaces, marks and digits stay in place."""
+    letters = [c for c in text if c.isalpha()]
+    rng.shuffle(letters)
+    return "".join(letters.pop() if c.isalpha() else c for c in text)
+
+
 def windows(text: str) -> np.ndarray:
     """The lower-case text's bytes in rows of ``WINDOW``; the last one is filled up with zeros."""
     data = text.lower().encode()
@@ -91,10 +100,13 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def trained(rows: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", per_language: int = PER_LANGUAGE) -> ByteNetwork | None:
+def trained(rows: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", per_language: int = PER_LANGUAGE,
+            reject: bool = False, seed: int = 42) -> ByteNetwork | None:
     """A network that has learnt from a piece of each of at most about ``per_language`` documents a language.
 
     The piece lies anywhere in the text, by a hash of the id.  None if no row has a language and a text.
+    With ``reject``, the network also learns to answer ``NO_LANGUAGE``, from as many scrambled pieces
+    as a language has.
     """
     sample = class_sample(rows.where(F.col(text_col).rlike(r"\p{L}")), lang_col, id_col, per_language)
     place = F.pmod(F.xxhash64(F.lit(7), id_col), F.greatest(F.lit(1), F.length(text_col) - WINDOW)).cast("int") + 1
@@ -102,10 +114,14 @@ def trained(rows: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
     found = [r for r in found if has_letter(r[2])]
     if not found:
         return None
-    network = ByteNetwork(sorted({r[1] for r in found}))
-    parts = [windows(r[2]) for r in found]
+    pieces = [(r[1], r[2]) for r in found]
+    if reject:
+        rng = np.random.default_rng(seed)
+        pieces += [(NO_LANGUAGE, scrambled(text, rng)) for _, text in pieces[::len({lang for lang, _ in pieces})]]
+    network = ByteNetwork(sorted({lang for lang, _ in pieces}))
+    parts = [windows(text) for _, text in pieces]
     lengths = [len(p) for p in parts]
-    network.fit(np.concatenate(parts), np.repeat([network.languages.index(r[1]) for r in found], lengths))
+    network.fit(np.concatenate(parts), np.repeat([network.languages.index(lang) for lang, _ in pieces], lengths))
     return network
 
 
@@ -114,7 +130,8 @@ def languages(docs: DataFrame, network: ByteNetwork | None, text_col: str = "tex
 
     Each window of the whole text is scored, and the language of the highest mean probability wins,
     the first by name among equals.  Texts that are null or have no letter are ``und`` with a score
-    of 0, and so are all texts if there is no network.  All columns and rows stay as they are, but
+    of 0, and so are all texts if there is no network.  A network that has learnt to reject answers
+    ``NO_LANGUAGE`` for text that looks like letters in random order.  All columns and rows stay as they are, but
     for own columns of these two names.
     """
     rows = docs.drop(lang_col, score_col)
