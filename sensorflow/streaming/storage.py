@@ -8,6 +8,8 @@ first and is made visible by one directory rename:
   micro-batch adds nothing.
 * ``publish_version``: a table is a sequence of complete versions; readers
   always open the newest one, so they see one whole version or the previous.
+* ``merge_parts``: many small parts are copied into few large files, which readers
+  then open in their place.
 
 Folders whose names start with ``_`` are ignored by Spark's readers, so staging
 folders never leak into reads.  All file system calls go through Hadoop's
@@ -20,9 +22,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 PART_PREFIX = "part_key="
+MERGED_PREFIX = "merged_upto="
 VERSION_PREFIX = "version="
 VERSION_WIDTH = 20
 
@@ -117,12 +120,43 @@ def claim(spark: SparkSession, checkpoint: str, *tables: str) -> None:
             raise ValueError(f"{table} has parts from another checkpoint than {checkpoint}; give the query a new table or its old checkpoint")
 
 
-def read_parts(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    """All published parts of ``table`` as one DataFrame (empty with ``schema`` if none)."""
-    if not list_children(spark, table, PART_PREFIX):
+def _merged_upto(spark: SparkSession, table: str) -> str:
+    """Key of the last part that was merged, or an empty text, which comes before all keys."""
+    return max((n[len(MERGED_PREFIX):] for n in list_children(spark, table, MERGED_PREFIX)), default="")
+
+
+def merge_parts(spark: SparkSession, table: str, schema: StructType, least: int = 64) -> bool:
+    """Copy the parts that came since the last merge into few large files, once there are ``least``.  Returns whether it did.
+
+    For parts that are named by growing numbers, as micro-batches are.  Each row is copied once,
+    however often this is called.  The parts themselves stay: they tell replays from new
+    micro-batches, and streams that follow the table read them.
+    """
+    keys = [k for k in part_keys(spark, table) if k > _merged_upto(spark, table)]
+    if len(keys) < least:
+        return False
+    rows = _read_parts_only(spark, table, keys, StructType([f for f in schema.fields if f.name != "part_key"]).add("part_key", LongType()))
+    return _commit(spark, rows.hint("rebalance"), table, f"{MERGED_PREFIX}{keys[-1]}")
+
+
+def _read_parts_only(spark: SparkSession, table: str, keys: list[str], schema: StructType) -> DataFrame:
+    if not keys:
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).option("basePath", table).parquet(f"{table.rstrip('/')}/{PART_PREFIX}*")
-    return df.select(*schema.fieldNames())
+    paths = [f"{table.rstrip('/')}/{PART_PREFIX}{k}" for k in keys]
+    return spark.read.schema(schema).option("basePath", table).parquet(*paths).select(*schema.fieldNames())
+
+
+def read_parts(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """All published parts of ``table`` as one DataFrame (empty with ``schema`` if none).
+
+    ``schema`` may have the number of the part, ``part_key``.
+    """
+    upto = _merged_upto(spark, table)
+    later = _read_parts_only(spark, table, [k for k in part_keys(spark, table) if k > upto], schema)
+    if not upto:
+        return later
+    merged = spark.read.schema(schema).parquet(f"{table.rstrip('/')}/{MERGED_PREFIX}*")
+    return merged.select(*schema.fieldNames()).unionByName(later)
 
 
 def read_newest_part(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
