@@ -27,3 +27,12 @@ def test_a_part_is_computed_once(spark, scratch_dir):
     assert made.value == 40
     assert not storage.publish_part(spark, rows.where("n < 0"), f"{scratch_dir}/table", 2)
     assert storage.part_keys(spark, f"{scratch_dir}/table") == [f"{1:020d}"]
+
+
+def test_lines_of_grouped_files(spark):
+    texts = {"b": "<?xml?>\n x\n\n", "a": "1\n2", "c": "", "d": "<?xml?>", "e": "\n"}
+    files = spark.createDataFrame(list(texts.items()), "source_file string, content string")
+    want = [r.line for r in framing.skip_prefix_lines(files).orderBy("source_file", "line_no").collect()]
+    assert want == ["1", "2", " x", "", "", ""]
+    got = files.agg(F.collect_list(F.struct("source_file", "content")).alias("files")).select(framing.grouped_lines(F.col("files"))).first()[0]
+    assert got == want
