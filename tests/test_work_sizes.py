@@ -15,6 +15,16 @@ def tables(data_root) -> str:
     return str(data_root / "sf0.001")
 
 
+def test_history_tasks_follow_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(history, "TASK_ROWS", 100)
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for count in (0, 50, 5000):
+        rows = spark.range(count).select(F.col("id").cast("string").alias("city"), F.lit(1).alias("_g"))
+        spread = history._spread_chunks(rows, ["city", "_g"])
+        assert spread.rdd.getNumPartitions() == max(least, count // 100)
+        assert spread.count() == count
+
+
 def test_a_part_is_computed_once(spark, scratch_dir):
     made = spark.sparkContext.accumulator(0)
 
