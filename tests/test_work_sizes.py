@@ -25,6 +25,10 @@ def test_history_tasks_follow_the_rows(spark, monkeypatch):
         assert spread.count() == count
 
 
+def test_stored_history_reads_landed_files_once(spark, tables):
+    assert not any("reading_files" in name for name in jobs.history_from_warehouse(spark, tables).inputFiles())
+
+
 def test_a_part_is_computed_once(spark, scratch_dir):
     made = spark.sparkContext.accumulator(0)
 
