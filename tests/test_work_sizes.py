@@ -29,6 +29,13 @@ def test_stored_history_reads_landed_files_once(spark, tables):
     assert not any("reading_files" in name for name in jobs.history_from_warehouse(spark, tables).inputFiles())
 
 
+def test_latest_joins_one_fact_for_each_city(spark, tables, monkeypatch):
+    joined, plain = [], enrich.population_join
+    monkeypatch.setattr(enrich, "population_join", lambda facts, people: joined.append(facts) or plain(facts, people))
+    assert jobs.latest_by_key(spark, tables).count() > 0
+    assert joined[0].groupBy("city").count().where("count > 1").isEmpty()
+
+
 def test_a_part_is_computed_once(spark, scratch_dir):
     made = spark.sparkContext.accumulator(0)
 
