@@ -84,20 +84,29 @@ def lookup_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cities of readings that the country lookup lacks, each with the lookup city whose name is nearest.
 
     The lookup's names are dealt over blocks.  Each missing city meets every block once, and the
-    nearest name of all blocks is kept.
+    nearest name of all blocks is kept.  Names whose length alone differs by more than the least
+    distance so far aren't compared.  The longest come first, which leaves out most for a very long city.
     """
     def plain(city: Column) -> Column:
         return F.trim(F.lower(city))
 
     lookup = read_table(spark, tables_dir, "city_countries")
     blocks = max(1, -(-lookup.count() // NAMES))
-    names = lookup.groupBy(F.pmod(F.hash("city"), F.lit(blocks)).alias("block")).agg(F.collect_list(F.struct(plain(F.col("city")).alias("name"), "city", "country")).alias("names"))
+    names = lookup.groupBy(F.pmod(F.hash("city"), F.lit(blocks)).alias("block")).agg(
+        F.array_sort(F.collect_list(F.struct((-F.length(plain(F.col("city")))).alias("order"), plain(F.col("city")).alias("name"), "city", "country"))).alias("names"))
     missing = _measured(spark, tables_dir).groupBy("city").agg(
         F.count("*").alias("readings"), F.min("measured_at_ts").alias("first_measured"), F.max("measured_at_ts").alias("last_measured"))
     missing = missing.join(lookup.select("city"), "city", "left_anti").withColumn("name", plain(F.col("city")))
     # Few rows with much work each: spread them, which the planner wouldn't do for their size.
     rows = missing.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "city", "block")
-    near = F.array_min(F.transform("names", lambda c: F.struct(F.levenshtein(F.col("name"), c["name"]).alias("distance"), c["city"].alias("city"), c["country"].alias("country"))))
+    farther = F.greatest(F.length("name"), -F.col("names")[0]["order"]) + 1  # than any name can be
+    none = F.struct(farther.alias("distance"), F.lit(None).cast("string").alias("city"), F.lit(None).cast("string").alias("country"))
+
+    def nearer(best: Column, c: Column) -> Column:
+        distance = F.call_function("levenshtein", F.col("name"), c["name"], best["distance"])  # -1 if it is greater than the least so far
+        return F.least(best, F.struct(F.pmod(distance, F.lit(2**31 - 1)).alias("distance"), c["city"].alias("city"), c["country"].alias("country")))
+
+    near = F.when(F.col("names").isNotNull(), F.aggregate("names", none, nearer))
     rows = rows.join(bounded_broadcast(names), "block", "left").withColumn("near", near)
     best = rows.groupBy("city", "readings", "first_measured", "last_measured").agg(F.min("near").alias("near"))
     return best.select("city", "readings", "first_measured", "last_measured", F.col("near.city").alias("suggestion"), F.col("near.distance").alias("distance"), F.col("near.country").alias("country"))
