@@ -57,3 +57,18 @@ def test_lines_of_grouped_files(spark):
     assert want == ["1", "2", " x", "", "", ""]
     got = files.agg(F.collect_list(F.struct("source_file", "content")).alias("files")).select(framing.grouped_lines(F.col("files"))).first()[0]
     assert got == want
+
+
+def test_a_changeset_makes_its_history_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def row(n):
+        made.add(1)
+        return (n, n + 1 if n < 3 else None, n < 3)
+
+    batches = spark.range(4).select(F.col("id").alias("batch_id"))
+    versions = spark.createDataFrame(spark.sparkContext.range(4).map(row), "batch_id long, closed_batch long, closed boolean")
+    versions = versions.select("batch_id", "closed_batch", F.when(F.col("closed"), F.timestamp_seconds("closed_batch")).alias("active_to"), (~F.col("closed")).alias("active_flag"))
+    got = history.changeset(versions, batches=batches).select("batch_id", "active_flag", F.unix_seconds("active_to")).collect()
+    assert sorted(map(tuple, got), key=str) == [(0, True, None), (1, False, 1), (1, True, None), (2, False, 2), (2, True, None), (3, False, 3), (3, True, None)]
+    assert made.value == 4
