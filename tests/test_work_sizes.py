@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorflow.operators import enrich, framing, history
-from sensorflow.plans import jobs
+from sensorflow.operators.json import decode_population
+from sensorflow.plans import ingest, jobs
 from sensorflow.streaming import storage
 
 
@@ -72,3 +73,11 @@ def test_a_changeset_makes_its_history_once(spark):
     got = history.changeset(versions, batches=batches).select("batch_id", "active_flag", F.unix_seconds("active_to")).collect()
     assert sorted(map(tuple, got), key=str) == [(0, True, None), (1, False, 1), (1, True, None), (2, False, 2), (2, True, None), (3, False, 3), (3, True, None)]
     assert made.value == 4
+
+
+def test_a_filter_by_error_does_not_decode_again(spark, tables, capsys):
+    ingest.route_files(jobs._files(spark, tables)).where("error is null").explain()
+    assert capsys.readouterr().out.count(r"</data\s*>\s*\z") == 1
+    lines = spark.createDataFrame([("{}",)], "line string").repartition(1)
+    decode_population(lines).where("error is null").explain()
+    assert capsys.readouterr().out.count("$.population_M") == 2  # its type and its value
