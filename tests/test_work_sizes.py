@@ -26,6 +26,22 @@ def test_history_tasks_follow_the_rows(spark, monkeypatch):
         assert spread.count() == count
 
 
+def test_a_busy_city_is_spread_over_tasks(spark, monkeypatch):
+    """All of a city's rows landed within one hour, and the history is the same as from one chunk."""
+    rows = spark.range(400).selectExpr("'Kestrow' AS city", "timestamp_seconds(id div 4) AS modified_at", "id AS position",
+                                       "timestamp_seconds(id * 37 % 101) AS measured_at_ts")
+    rows = rows.unionByName(rows.where("position < 3").withColumn("city", F.lit("Ziast")))
+
+    def versions():
+        return history.arrival_history(rows, ["modified_at", "position"]).select("city", "position", "active_from", "active_to", "active_flag", "late")
+
+    want, sizes, spread = sorted(versions().collect(), key=str), [], history._spread_chunks
+    monkeypatch.setattr(history, "TASK_ROWS", 50)
+    monkeypatch.setattr(history, "_spread_chunks", lambda base, keys: sizes.append(base.groupBy(*keys).count().agg(F.max("count")).first()[0]) or spread(base, keys))
+    assert sorted(versions().collect(), key=str) == want
+    assert sizes == [4]
+
+
 def test_stored_history_reads_landed_files_once(spark, tables):
     assert not any("reading_files" in name for name in jobs.history_from_warehouse(spark, tables).inputFiles())
 
