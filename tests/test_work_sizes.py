@@ -42,6 +42,12 @@ def test_a_busy_city_is_spread_over_tasks(spark, monkeypatch):
     assert sizes == [4]
 
 
+def test_files_of_joined_readings_hold_few_rows(spark, tables, monkeypatch):
+    monkeypatch.setattr(storage, "SORTED_FILE_ROWS", 100)
+    rows = jobs._enriched_once(spark, tables)
+    assert rows.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] <= 100
+
+
 def test_stored_history_reads_landed_files_once(spark, tables):
     assert not any("reading_files" in name for name in jobs.history_from_warehouse(spark, tables).inputFiles())
 
